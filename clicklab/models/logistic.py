@@ -1,0 +1,86 @@
+"""L1, L2 and elastic-net logistic regression on one-hot slots (MLlib).
+
+The design matrix is a sparse vector with one slot per (field, code) seen in
+train. Each field's code is re-indexed densely over its train-seen codes and
+tagged as nominal, so MLlib's one-hot encoder sizes the field from the
+metadata without a pass over the data; unseen codes fall in the invalid
+category, which ``dropLast`` removes, so they set no slot.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clicklab.operators.scaling import slot_table
+
+# Elastic-net mixing per penalty: 0 is ridge, 1 is lasso.
+PENALTIES = {"l2": 0.0, "l1": 1.0, "elasticnet": 0.5}
+ALPHAS = [1e-6, 5e-6, 1e-5, 5e-5, 1e-4]
+GRID = [(pen, a) for pen in ("l2", "l1", "elasticnet") for a in ALPHAS]
+
+
+class LinearDesign:
+    """Fitted one-hot layout of code columns: slot table plus per-field sizes."""
+
+    def __init__(self, fields: Sequence[str], slots: DataFrame, sizes: dict[str, int]):
+        self.fields = list(fields)
+        self.slots = slots
+        self.sizes = sizes
+
+    @classmethod
+    def fit(cls, train_codes: DataFrame, fields: Sequence[str]) -> "LinearDesign":
+        slots = slot_table(train_codes, fields).checkpoint()
+        sizes = {r.feature: int(r.n) for r in slots.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return cls(fields, slots, sizes)
+
+    def local_codes(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Each field's dense 0-based index among train-seen codes; unseen codes get its size."""
+        out = df
+        for f in self.fields:
+            loc = self.slots.where(F.col("feature") == f)
+            base = loc.agg(F.min("slot")).first()[0] or 0
+            s = F.broadcast(loc.select(F.col("code").alias(f"_lc_{f}"), (F.col("slot") - base).alias(f"_li_{f}")))
+            out = out.join(s, out[f] == F.col(f"_lc_{f}"), "left")
+        cols = []
+        for f in self.fields:
+            size = self.sizes.get(f, 0)
+            meta = {"ml_attr": {"type": "nominal", "num_vals": max(size, 1), "name": f"{f}_idx"}}
+            cols.append(F.coalesce(F.col(f"_li_{f}"), F.lit(size)).cast("double").alias(f"{f}_idx", metadata=meta))
+        return out.select(*keep, *cols)
+
+    def vectors(self, df: DataFrame, keep: Sequence[str], out: str = "features") -> DataFrame:
+        idx = self.local_codes(df, keep)
+        ins = [f"{f}_idx" for f in self.fields]
+        ohe = OneHotEncoder(inputCols=ins, outputCols=[f"{f}_vec" for f in self.fields], handleInvalid="keep", dropLast=True)
+        va = VectorAssembler(inputCols=[f"{f}_vec" for f in self.fields], outputCol=out)
+        model = Pipeline(stages=[ohe, va]).fit(idx.limit(0))
+        return model.transform(idx).select(*keep, out)
+
+
+def logistic(penalty: str = "l2", alpha: float = 1e-5, max_iter: int = 100, tol: float = 1e-4) -> LogisticRegression:
+    """Regularised log loss alpha * ((1 - r)/2 |w|^2 + r |w|_1), r from the penalty."""
+    return LogisticRegression(
+        featuresCol="features",
+        labelCol="y",
+        regParam=alpha,
+        elasticNetParam=PENALTIES[penalty],
+        standardization=False,
+        maxIter=max_iter,
+        tol=tol,
+    )
+
+
+def fit_logistic(train_vec: DataFrame, penalty: str = "l2", alpha: float = 1e-5) -> LogisticRegressionModel:
+    return logistic(penalty, alpha).fit(train_vec.withColumn("y", F.col("label").cast("double")))
+
+
+def score(model, df: DataFrame, keep: Sequence[str] = ("imp_id",)) -> DataFrame:
+    """(keep..., p): the probability of a click."""
+    return model.transform(df).select(*keep, vector_to_array("probability")[1].alias("p"))
