@@ -41,3 +41,20 @@ def clean_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label as 0/1, null as 0."""
     df = impressions(spark, data_dir)
     return df.select("imp_id", "split", _clean_label("label").alias("label"))
+
+
+# DuckDB SQL over the tables as views, stating what the cleaning jobs return.
+
+COERCE_NUMERIC_SQL = "SELECT imp_id, " + ", ".join(
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in DENSE
+) + " FROM impressions"
+
+MISSING_INDICATOR_SQL = "SELECT imp_id, " + ", ".join(
+    f"CAST(CASE WHEN {c} IS NULL OR isnan({c}) OR {c} < 0 THEN 1 ELSE 0 END AS INTEGER) AS {c}_miss" for c in DENSE
+) + " FROM impressions"
+
+FILL_CLIP_LOG_SQL = "SELECT imp_id, " + ", ".join(
+    f"ln(1 + CASE WHEN {c} IS NULL OR isnan({c}) OR {c} < 0 THEN 0 ELSE {c} END) AS {c}" for c in DENSE
+) + " FROM impressions"
+
+CLEAN_LABEL_SQL = "SELECT imp_id, split, CAST(coalesce(label, 0) AS INTEGER) AS label FROM impressions"

@@ -188,3 +188,12 @@ def target_encode_plain(spark: SparkSession, data_dir: str, seed: int = 2026) ->
     te = _te(_split(df, "test"), _split(df, "train"), SPARSE, 0.0, "-1", suffix="_te", g=g)
     te = te.select("imp_id", F.lit(None).cast("int").alias("fold"), *[f"{c}_te" for c in SPARSE])
     return tr.unionByName(te)
+
+
+# DuckDB SQL over the tables as views, stating what the encoding jobs return.
+
+TOP_K_VOCAB_SQL = "SELECT feature, value, CAST(rank AS INTEGER) AS rank, n FROM (\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS feature, value, n, row_number() OVER (ORDER BY n DESC, value) AS rank
+FROM (SELECT coalesce({c}, 'unk') AS value, count(*) AS n FROM impressions WHERE split = 'train' GROUP BY 1)"""
+    for c in SPARSE
+) + f"\n) WHERE rank <= {TOP_K}"

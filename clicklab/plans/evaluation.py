@@ -89,3 +89,61 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test AUC per model from 2^20 fixed score bins."""
     return M.approx_roc_auc(_scored(spark, data_dir), ["model"]).select("model", "approx_auc")
+
+
+# DuckDB SQL over the tables as views, stating what the evaluation jobs return.
+
+_LABELLED = """labelled AS (
+  SELECT s.model, s.row_id, s.split, s.fold, s.p, coalesce(i.label, 0) AS y
+  FROM (SELECT DISTINCT model, row_id, split, fold, p FROM predictions) s
+  LEFT JOIN impressions i ON i.imp_id = s.row_id
+)"""
+
+
+def _auc_sql(source: str, keys: str) -> str:
+    """Exact AUC per ``keys`` of ``source`` (keys..., p, y): ties count half."""
+    return f"""(SELECT {keys}, CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
+                ELSE sum(pos * (neg_below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc,
+            sum(pos) AS positives, sum(neg) AS negatives
+     FROM (SELECT {keys}, p, pos, neg,
+                  coalesce(sum(neg) OVER (PARTITION BY {keys} ORDER BY p
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+           FROM (SELECT {keys}, p, sum(y) AS pos, count(*) - sum(y) AS neg FROM {source} GROUP BY {keys}, p))
+     GROUP BY {keys})"""
+
+
+def _logloss_sql(source: str, keys: str) -> str:
+    q = "greatest(least(p, 1 - 1e-7), 1e-7)"
+    return f"""(SELECT {keys}, avg(-(y * ln({q}) + (1 - y) * ln(1 - {q}))) AS logloss, count(*) AS rows
+     FROM {source} GROUP BY {keys})"""
+
+
+ROC_AUC_SQL = f"""WITH {_LABELLED}, t AS (SELECT * FROM labelled WHERE split = 'test')
+SELECT * FROM {_auc_sql('t', 'model')}"""
+
+LOG_LOSS_SQL = f"""WITH {_LABELLED}, t AS (SELECT * FROM labelled WHERE split = 'test')
+SELECT * FROM {_logloss_sql('t', 'model')}"""
+
+CV_REPORT_SQL = f"""WITH {_LABELLED},
+t AS (SELECT model, CASE WHEN split = 'train' THEN 'oof' ELSE 'test' END AS scope, p, y FROM labelled)
+SELECT a.model, a.scope, a.auc, l.logloss, l.rows
+FROM {_auc_sql('t', 'model, scope')} a JOIN {_logloss_sql('t', 'model, scope')} l USING (model, scope)"""
+
+FOLD_METRICS_SQL = f"""WITH {_LABELLED},
+t AS (SELECT fold, p, y FROM labelled WHERE model = 'hybrid_full' AND fold IS NOT NULL),
+f AS (SELECT a.fold, a.auc, l.logloss FROM {_auc_sql('t', 'fold')} a JOIN {_logloss_sql('t', 'fold')} l USING (fold))
+SELECT fold, auc, logloss FROM f
+UNION ALL SELECT NULL, avg(auc), avg(logloss) FROM f"""
+
+COMPARE_MODELS_SQL = f"""WITH {_LABELLED},
+t AS (SELECT * FROM labelled WHERE split = 'test'),
+common AS (SELECT row_id FROM t GROUP BY row_id
+           HAVING count(DISTINCT model) = (SELECT count(DISTINCT model) FROM t)),
+c AS (SELECT t.* FROM t JOIN common USING (row_id)),
+a AS (SELECT a.model, a.auc, a.positives + a.negatives AS rows FROM {_auc_sql('c', 'model')} a)
+SELECT model, auc, CAST(row_number() OVER (ORDER BY auc DESC NULLS LAST, model) AS INTEGER) AS rank, rows FROM a"""
+
+READ_PREDICTIONS_SQL = f"""WITH {_LABELLED}
+SELECT row_id, CAST(any_value(y) AS INTEGER) AS label, """ + ", ".join(
+    f"max(CASE WHEN model = '{m}' THEN p END) AS {m}" for m in MODELS
+) + " FROM labelled WHERE split = 'test' GROUP BY row_id"

@@ -130,3 +130,50 @@ def approx_dense_median(spark: SparkSession, data_dir: str, accuracy: int = 1000
     q = approx_quantiles(long, ["feature"], "value", [0.5], accuracy)
     names = long.select("feature").distinct()
     return names.join(q, "feature", "left").select("feature", F.col("quantiles")[0].alias("approx_median"))
+
+
+# DuckDB SQL over the tables as views, stating what the profiling jobs return.
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+DATASET_SHAPE_SQL = "SELECT split, count(*) AS rows, 40 AS columns FROM impressions GROUP BY split"
+
+CLICK_RATE_SQL = """
+SELECT split, sum(coalesce(label, 0)) AS clicks, count(*) AS rows,
+       sum(coalesce(label, 0)) / count(*) AS ctr
+FROM impressions GROUP BY split
+"""
+
+DENSE_PROFILE_SQL = _union([
+    f"""SELECT '{c}' AS feature, round_even(avg(v), 2) AS mean, round_even(median(v), 2) AS median,
+       max(v) AS max, count(*) - count(v) AS missing_count,
+       round_even(100.0 * (count(*) - count(v)) / count(*), 2) AS missing_pct
+FROM (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS v FROM impressions WHERE split = 'train')"""
+    for c in DENSE
+])
+
+SPARSE_PROFILE_SQL = _union([
+    f"""SELECT '{c}' AS feature, count(DISTINCT {c}) AS unique_count, count(*) - count({c}) AS missing_count,
+       round_even(100.0 * (count(*) - count({c})) / count(*), 2) AS missing_pct,
+       round_even(count(DISTINCT {c}) / count(*), 6) AS sparsity_ratio
+FROM impressions WHERE split = 'train'"""
+    for c in SPARSE
+])
+
+VALUE_COUNTS_SQL = _union([
+    f"SELECT '{c}' AS feature, {c} AS value, count(*) AS n FROM impressions "
+    f"WHERE split = 'train' AND {c} IS NOT NULL GROUP BY {c}"
+    for c in SPARSE
+])
+
+TARGET_STATS_SQL = "WITH t AS (SELECT * FROM impressions WHERE split = 'train'), " \
+    "g AS (SELECT avg(coalesce(label, 0)) AS prior FROM t)\n" + _union([
+        f"SELECT '{c}' AS feature, {c} AS value, count(*) AS n, sum(coalesce(label, 0)) AS clicks, "
+        f"sum(coalesce(label, 0)) / count(*) AS mean, any_value(g.prior) AS prior FROM t, g GROUP BY {c}"
+        for c in SPARSE
+    ])
+
+PREVIEW_SQL = "SELECT * FROM impressions ORDER BY imp_id LIMIT 5"
