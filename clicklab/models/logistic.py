@@ -29,23 +29,26 @@ GRID = [(pen, a) for pen in ("l2", "l1", "elasticnet") for a in ALPHAS]
 class LinearDesign:
     """Fitted one-hot layout of code columns: slot table plus per-field sizes."""
 
-    def __init__(self, fields: Sequence[str], slots: DataFrame, sizes: dict[str, int]):
+    def __init__(self, fields: Sequence[str], slots: DataFrame, sizes: dict[str, int], bases: dict[str, int]):
         self.fields = list(fields)
         self.slots = slots
         self.sizes = sizes
+        self.bases = bases
 
     @classmethod
     def fit(cls, train_codes: DataFrame, fields: Sequence[str]) -> "LinearDesign":
         slots = slot_table(train_codes, fields).checkpoint()
-        sizes = {r.feature: int(r.n) for r in slots.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-        return cls(fields, slots, sizes)
+        per_field = slots.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.min("slot").alias("base")).collect()
+        sizes = {r.feature: int(r.n) for r in per_field}
+        bases = {r.feature: int(r.base) for r in per_field}
+        return cls(fields, slots, sizes, bases)
 
     def local_codes(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Each field's dense 0-based index among train-seen codes; unseen codes get its size."""
         out = df
         for f in self.fields:
             loc = self.slots.where(F.col("feature") == f)
-            base = loc.agg(F.min("slot")).first()[0] or 0
+            base = self.bases.get(f, 0)
             s = F.broadcast(loc.select(F.col("code").alias(f"_lc_{f}"), (F.col("slot") - base).alias(f"_li_{f}")))
             out = out.join(s, out[f] == F.col(f"_lc_{f}"), "left")
         cols = []

@@ -50,8 +50,10 @@ def top_k_encode(
     """Replace each field by its vocabulary rank, 0 when it is not in the vocabulary.
 
     The vocabulary is bounded by fields x K rows, so each field's slice is
-    broadcast and the encoding runs map-side with no shuffle of ``df``.
+    broadcast and the encoding runs map-side with no shuffle of ``df``. The
+    vocabulary is computed once and kept (it feeds one broadcast per field).
     """
+    vocab = vocab.checkpoint()
     out = df
     for f in fields:
         v = F.broadcast(
