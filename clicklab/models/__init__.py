@@ -1,2 +1,2 @@
-"""Models as Spark jobs: MLlib logistic regression, a boosting loop over MLlib trees,
-MLlib leaf features and a data-parallel factorization network."""
+"""Models as Spark jobs: logistic regression by data-parallel SGD, a boosting loop
+over MLlib trees, and MLlib leaf features."""
