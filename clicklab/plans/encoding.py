@@ -197,3 +197,22 @@ TOP_K_VOCAB_SQL = "SELECT feature, value, CAST(rank AS INTEGER) AS rank, n FROM
 FROM (SELECT coalesce({c}, 'unk') AS value, count(*) AS n FROM impressions WHERE split = 'train' GROUP BY 1)"""
     for c in SPARSE
 ) + f"\n) WHERE rank <= {TOP_K}"
+
+TOP_K_ENCODE_SQL = f"WITH vocab AS ({TOP_K_VOCAB_SQL})\nSELECT i.imp_id, " + ", ".join(
+    f"CAST(coalesce(v{n}.rank, 0) AS INTEGER) AS {c}" for n, c in enumerate(SPARSE)
+) + "\nFROM impressions i\n" + "\n".join(
+    f"LEFT JOIN vocab v{n} ON v{n}.feature = '{c}' AND v{n}.value = coalesce(i.{c}, 'unk')" for n, c in enumerate(SPARSE)
+)
+
+LABEL_ENCODE_SQL = "WITH classes AS (\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS feature, value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT coalesce({c}, '-1') AS value FROM impressions WHERE split = 'train'
+      UNION SELECT '__UNK__')"""
+    for c in SPARSE
+) + ")\nSELECT i.imp_id, " + ", ".join(
+    f"coalesce(k{n}.code, u{n}.code) AS {c}" for n, c in enumerate(SPARSE)
+) + "\nFROM impressions i\n" + "\n".join(
+    f"LEFT JOIN classes k{n} ON k{n}.feature = '{c}' AND k{n}.value = coalesce(i.{c}, '-1')\n"
+    f"LEFT JOIN classes u{n} ON u{n}.feature = '{c}' AND u{n}.value = '__UNK__'"
+    for n, c in enumerate(SPARSE)
+)

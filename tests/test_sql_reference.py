@@ -20,6 +20,8 @@ CASES = [
     ("fill_clip_log", cleaning.fill_clip_log, cleaning.FILL_CLIP_LOG_SQL, ["imp_id"]),
     ("clean_label", cleaning.clean_label, cleaning.CLEAN_LABEL_SQL, ["imp_id"]),
     ("top_k_vocab", encoding.top_k_vocab, encoding.TOP_K_VOCAB_SQL, ["feature", "value"]),
+    ("top_k_encode", encoding.top_k_encode, encoding.TOP_K_ENCODE_SQL, ["imp_id"]),
+    ("label_encode", encoding.label_encode, encoding.LABEL_ENCODE_SQL, ["imp_id"]),
     ("roc_auc", evaluation.roc_auc, evaluation.ROC_AUC_SQL, ["model"]),
     ("log_loss", evaluation.log_loss, evaluation.LOG_LOSS_SQL, ["model"]),
     ("cv_report", evaluation.cv_report, evaluation.CV_REPORT_SQL, ["model", "scope"]),
