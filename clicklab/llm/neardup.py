@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklab.llm.components import components
-from clicklab.llm.words import Words, mix, shingle_sets, text_slices
+from clicklab.llm.words import LOWER, Words, mix, shingle_sets, text_slices
 from clicklab.session import checkpoint_root
 
 PER_HALF = 2
@@ -31,7 +31,7 @@ def _signatures(size: int, halves: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
-                sets, limits = shingle_sets(Words(texts, lower=True), size)
+                sets, limits = shingle_sets(Words(texts, LOWER), size)
                 count = np.diff(limits)
                 some, at = count > 0, limits[:-1][count > 0]
                 keys = np.zeros((len(texts), 2 * halves), np.uint64)
@@ -62,7 +62,7 @@ def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch.column("text")):
-                sets, limits = shingle_sets(Words(texts, lower=True), size)
+                sets, limits = shingle_sets(Words(texts, LOWER), size)
                 own = [sets[a:b].tobytes() for a, b in zip(limits[:-1], limits[1:])]
                 rest = [batch.column(c).slice(first, len(texts)) for c in ("cluster", "tile", "node")]
                 yield pa.RecordBatch.from_arrays([*rest, pa.array(own, pa.binary())], ["cluster", "tile", "node", "shingles"])

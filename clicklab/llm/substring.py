@@ -114,7 +114,7 @@ def _spelled(hashes: np.ndarray, used: np.ndarray) -> tuple[str, int]:
     return letters.tobytes().decode("utf-16-le"), width
 
 
-def _locate(size: int, at_once: int):
+def _locate(size: int, at_once: int, as_is: bool):
     def run(docs: pa.Table, seen: pa.Table) -> pa.Table:
         if not docs.num_rows:
             return pa.table({"doc_id": pa.array([], pa.int64())})
@@ -155,8 +155,12 @@ def _locate(size: int, at_once: int):
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.of])
         kept = []
         for a, b, n, value in zip(words.of[:-1], words.of[1:], removed, texts.cast(pa.large_binary())):
-            own = value.as_py().split()
-            kept.append(b" ".join(compress(own, (~gone[a:b]).tolist()) if n else own))
+            value = value.as_py()
+            if n:
+                value = b" ".join(compress(value.split(), (~gone[a:b]).tolist()))
+            elif not as_is:
+                value = b" ".join(value.split())
+            kept.append(value)
         out = docs.drop_columns(["block", "text"])
         for name, values in (("n_words", pa.array(words.count, pa.int64())), ("n_removed", pa.array(removed, pa.int64())), ("kept_text", pa.array(kept, pa.binary()).cast(pa.string()))):
             out = out.append_column(name, values)
@@ -179,8 +183,9 @@ def remove_repeats(
     A word goes if a window of ``size`` consecutive words covers it whose word
     sequence also begins in a document with a smaller id; windows are judged
     on the input. ``kept_text`` has the other words, joined by one space.
-    ``with_row`` adds the whole input row as a struct column ``row``, which
-    keeps other columns apart whatever their names.
+    ``with_row`` adds the other columns as a struct ``row``, which keeps them
+    apart whatever their names, and leaves the white space of texts that lose
+    no word as it is.
 
     Null or empty text: no words, an empty ``kept_text``. Texts shorter than
     ``size`` words stay whole. Rows that share an id never remove each other's
@@ -197,4 +202,4 @@ def remove_repeats(
     seen = shards.groupBy("shard").applyInArrow(_seen_before(bits), "block int, hashes binary")
     fields = [f for f in docs.schema if f.name not in ("block", "text")]
     fields += [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())]
-    return docs.groupBy("block").cogroup(seen.groupBy("block")).applyInArrow(_locate(size, phrases), T.StructType(fields))
+    return docs.groupBy("block").cogroup(seen.groupBy("block")).applyInArrow(_locate(size, phrases, with_row), T.StructType(fields))

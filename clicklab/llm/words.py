@@ -17,8 +17,11 @@ SLICE_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Byte tables for ``Words``: A-Z to a-z; the same with ASCII marks as white space.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+LETTERS = LOWER.copy()
+LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = 32
 #: Keeps the first n bytes of a little-endian 8-byte load.
 _FIRST = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -57,17 +60,17 @@ class Words:
 
     ``start`` and ``end`` are byte positions in ``data``; ``of`` has, for n
     texts, n + 1 positions in the word arrays, so text i has the words from
-    ``of[i]`` up to ``of[i + 1]``.
+    ``of[i]`` up to ``of[i + 1]``. ``table`` changes bytes before words are cut.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False) -> None:
+    def __init__(self, texts: pa.Array, table: np.ndarray | None = None) -> None:
         at = _offsets(texts)
         body = texts.buffers()[2]
         raw = np.frombuffer(body, np.uint8)[at[0] : at[-1]] if body is not None else np.zeros(0, np.uint8)
         self.limits = at - at[0]
         self.data = np.zeros(len(raw) + 8, np.uint8)  # a load of 8 bytes may begin at the last byte
-        self.data[: len(raw)] = _LOWER[raw] if lower else raw
-        word = ~_SPACE[raw]
+        self.data[: len(raw)] = raw if table is None else table[raw]
+        word = ~_SPACE[self.data[: len(raw)]]
         first, last = word.copy(), word.copy()
         first[1:] &= ~word[:-1]
         last[:-1] &= ~word[1:]
@@ -82,6 +85,10 @@ class Words:
         """A 64-bit hash of each word."""
         return span_hashes(self.data, self.start, self.end)
 
+    def totals(self, flags: np.ndarray) -> np.ndarray:
+        """For each text the sum of ``flags``, which has a value for each byte."""
+        return np.diff(np.concatenate([[0], np.cumsum(flags)])[self.limits])
+
     def starts_of(self, size: int) -> np.ndarray:
         """Positions at which a window of ``size`` words begins that lies in one text."""
         left = np.repeat(self.of[1:], self.count) - np.arange(len(self.start))
