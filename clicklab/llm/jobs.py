@@ -80,8 +80,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.register(spark)
     folder = work_dir(spark, "warc")
     warc.records(read_table(spark, data_dir, "pages")).write.format("warc").mode("append").save(folder)
-    read = spark.read.format("warc").load(folder)
+    read = lambda kind: spark.read.format("warc").load(folder).where(F.col("record_type") == kind)  # one source for each condition
     number = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).try_cast("long")
-    responses = read.where("record_type = 'response'").withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")})
-    both = responses.unionByName(read.where("record_type = 'revisit'"))
+    responses = read("response").withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")})
+    both = responses.unionByName(read("revisit"))
     return both.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
