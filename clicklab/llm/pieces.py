@@ -25,6 +25,8 @@ from clicklab.session import checkpoint_root
 #: A word with the space before it, up to this length; a space or line feed alone.
 WORD = re.compile(r" ?[^ \n]{1,48}| |\n")
 BYTE_COST = 25.0
+#: Text for each task that builds lattices, from the distinct words of the whole corpus.
+LATTICE_BYTES = 4 << 20
 
 
 def piece_table(model_file: str) -> list[tuple[str, int, float]]:
@@ -102,10 +104,13 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    blocks = max(1, -(-text_bytes(docs) // block_bytes))
+    total = text_bytes(docs)
+    blocks = max(1, -(-total // block_bytes))
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int"))
     words = docs.groupBy("block").applyInArrow(_words, "block int, word string")
-    spelled = words.join(segment(words.select("word").distinct(), docs.sparkSession, model_file), "word")
+    # A word has some twenty edges: parts are small, so that a task sorts them in memory.
+    distinct = words.select("word").repartition(1 + total // LATTICE_BYTES, "word").distinct()
+    spelled = words.join(segment(distinct, docs.sparkSession, model_file), "word")
     fields = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, pieces array<int>"
     return docs.groupBy("block").cogroup(spelled.groupBy("block")).applyInArrow(_spell, fields)
 
