@@ -70,7 +70,7 @@ def label_encode_strict(spark: SparkSession, data_dir: str, min_count: int = 5)
     ).checkpoint()
     classes = V.sorted_classes(_split(collapsed, "train"), extra=None).checkpoint()
     unknown = _split(collapsed, "test").join(classes, ["feature", "value"], "left_anti")
-    bad = unknown.select("feature").distinct().limit(5).collect()
+    bad = unknown.select("feature").distinct().collect()
     if bad:
         names = ", ".join(sorted(r.feature for r in bad))
         raise V.UnknownCategoryError(f"test rows bring values without a class in: {names}")

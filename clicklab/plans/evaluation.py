@@ -63,6 +63,14 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.select("model", "auc", rank.cast("int").alias("rank"), "rows")
 
 
+def calibration_report(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Mean score against click rate per model and band of test scores; a score of 1 is in the last band."""
+    band = sum((F.col("p") >= k / bands).cast("int") for k in range(1, bands))
+    return _scored(spark, data_dir).groupBy("model", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("y").cast("long").alias("clicks"), F.avg("p").alias("mean_p"), F.avg("y").alias("click_rate")
+    )
+
+
 def read_predictions(spark: SparkSession, data_dir: str, models: list[str] = MODELS) -> DataFrame:
     """Test scores aligned with labels, one column per model."""
     s = _scored(spark, data_dir)

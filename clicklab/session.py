@@ -56,24 +56,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/clicklab/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python code can inspect a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
-def spread(df, key: str | None = None):
-    """``df`` over at least the session's default parallelism, for data read many times.
+def spread(df, key: str):
+    """``df`` dealt by ``key`` over the session's default parallelism, for data read many times.
 
     Iterative training scans its input once per iteration, so an input that
     arrives in few partitions (a small file with one row group) would keep
-    every iteration on a few cores. One hash repartition fixes that; inputs
-    that already have enough partitions are left alone.
+    every iteration on a few cores.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key) if key else df.repartition(target)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
