@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 from clicklab.llm.blocks import text_bytes
 from clicklab.session import checkpoint_root
 
-#: A word with the space before it, up to this length; a space or line feed alone.
-WORD = re.compile(r" ?[^ \n]{1,48}| |\n")
+#: A run of letters, digits or other signs with the space before it, up to this length; a space or line feed alone.
+WORD = re.compile(r" ?(?:[^\W\d_]{1,48}|\d{1,48}|(?:[^\w \n]|_){1,48})| |\n")
 BYTE_COST = 25.0
 #: Text for each task that builds lattices, from the distinct words of the whole corpus.
 LATTICE_BYTES = 4 << 20
@@ -71,35 +71,38 @@ def segment(words: DataFrame, spark: SparkSession, model_file: str) -> DataFrame
 
     A character without a piece is spelled in bytes.
     """
-    table = piece_table(model_file)
+    table = [p for p in piece_table(model_file) if WORD.fullmatch(p[0])]
     longest = max(len(p) for p, _, _ in table)
     byte0 = sentencepiece.SentencePieceProcessor(model_file=model_file).piece_to_id("<0x00>")
     pieces = F.broadcast(spark.createDataFrame(table, "piece string, id int, score double"))  # bounded by the model
-    starts = words.select("word", F.posexplode(F.expr("transform(sequence(1, length(word)), i -> substr(word, i, %d))" % longest)).alias("start", "rest"))
-    spans = starts.select("word", "start", F.explode(F.expr("transform(sequence(1, length(rest)), n -> substr(rest, 1, n))")).alias("piece"))
-    edges = spans.join(pieces, "piece", "left").where("id is not null or length(piece) = 1")
-    in_bytes = F.expr(f"transform(sequence(1, octet_length(piece)), k -> {byte0} + cast(conv(substr(hex(encode(piece, 'UTF-8')), 2 * k - 1, 2), 16, 10) as int))")
-    edge = F.struct(
-        (F.col("start") + F.length("piece")).alias("end"), F.col("start").alias("start"),
-        F.coalesce("score", -BYTE_COST * F.octet_length("piece")).alias("score"), F.when(F.col("id").isNotNull(), F.array("id")).otherwise(in_bytes).alias("ids"),
-    )
+    starts = words.select("word", F.explode(F.expr("sequence(0, length(word) - 1)")).alias("start"))
+    spans = starts.select("*", F.explode(F.expr(f"sequence(start + 1, least(start + {longest}, length(word)))")).alias("end"))
+    edges = spans.withColumn("piece", F.expr("substr(word, start + 1, end - start)")).join(pieces, "piece", "left").where("id is not null or end = start + 1")
+    # A character without a piece has the negative of its place as its id, until its bytes are put in.
+    edge = F.struct("end", "start", F.coalesce("id", -F.col("end")).alias("id"), F.coalesce("score", -BYTE_COST * F.octet_length("piece")).alias("score"))
+    # ways[i] is the best way to position i; the other fields are the best edge so far to the position after those.
+    way = "coalesce(concat(at.ways[at.start].ids, array(at.id)), cast(array() as array<int>))"
+    total = "if(e.start = at.end, at.score, at.ways[e.start].score) + e.score"
     best = F.expr(
-        """aggregate(array_sort(edges), array(named_struct('score', 0D, 'ids', cast(array() as array<int>))), (best, e) ->
-             if(size(best) <= e.end,
-                concat(best, array(named_struct('score', best[e.start].score + e.score, 'ids', concat(best[e.start].ids, e.ids)))),
-                if(best[e.start].score + e.score > best[e.end].score,
-                   concat(slice(best, 1, e.end), array(named_struct('score', best[e.start].score + e.score, 'ids', concat(best[e.start].ids, e.ids)))),
-                   best)))"""
+        f"""aggregate(sort_array(edges),
+              named_struct('ways', cast(array() as array<struct<score: double, ids: array<int>>>), 'end', 0, 'start', cast(null as int), 'id', cast(null as int), 'score', 0D),
+              (at, e) -> case
+                when e.end > at.end then named_struct('ways', concat(at.ways, array(named_struct('score', at.score, 'ids', {way}))), 'end', e.end, 'start', e.start, 'id', e.id, 'score', {total})
+                when {total} > at.score then named_struct('ways', at.ways, 'end', e.end, 'start', e.start, 'id', e.id, 'score', {total})
+                else at end,
+              at -> {way})"""
     )
-    return edges.groupBy("word").agg(F.collect_list(edge).alias("edges")).select("word", F.element_at(best, -1)["ids"].alias("pieces"))
+    in_bytes = f"transform(sequence(1, octet_length(substr(word, -i, 1))), k -> {byte0} + cast(conv(substr(hex(encode(substr(word, -i, 1), 'UTF-8')), 2 * k - 1, 2), 16, 10) as int))"
+    found = edges.groupBy("word").agg(F.collect_list(edge).alias("edges")).select("word", best.alias("ids"))
+    return found.select("word", F.expr(f"if(array_min(ids) < 0, flatten(transform(ids, i -> if(i < 0, {in_bytes}, array(i)))), ids)").alias("pieces"))
 
 
 def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 32 << 20) -> DataFrame:
     """(doc_id, pieces) for each row of ``docs``: the ids of its pieces.
 
     As SentencePiece does, a text begins with a space that decoding removes.
-    No piece crosses a space but at its start, a line feed, or the 48th letter
-    of a longer word. Null and empty texts have no pieces. Repeated rows and
+    No piece crosses a space but at its start, a line feed, the border between
+    letters, digits and other signs, or the 48th sign of a longer run. Null and empty texts have no pieces. Repeated rows and
     rows without an id are encoded like others; other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)

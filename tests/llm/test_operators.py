@@ -105,6 +105,21 @@ def test_language_model_sums_to_one():
         assert model.probability(np.arange(64) + (context << 6)).sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_pieces_are_the_most_probable(spark):
+    table = {piece: (i, score) for piece, i, score in pieces.piece_table(MODEL)}
+    cost = {i: score for i, score in table.values()}
+    words = [" the", " Verschiedenheit", "a", " ", "\n", " naïveté", " 漢字x", "(())", " 2024", "é" * 40, " 😀"]
+    got = pieces.segment(spark.createDataFrame([(w,) for w in words], "word string"), spark, MODEL).collect()
+    assert sorted(r.word for r in got) == sorted(words)
+    for row in got:
+        best = [0.0]
+        for end in range(1, len(row.word) + 1):
+            options = [best[end - 1] - pieces.BYTE_COST * len(row.word[end - 1].encode())] if row.word[end - 1] not in table else []
+            options += [best[a] + table[row.word[a:end]][1] for a in range(end) if row.word[a:end] in table]
+            best.append(max(options))
+        assert sum(cost.get(i, -pieces.BYTE_COST) for i in row.pieces) == pytest.approx(best[-1])
+
+
 def test_pieces_round_trip(docs):
     got = pieces.decode(pieces.encode(docs, MODEL, block_bytes=5000), MODEL).collect()
     assert sorted((str(r.doc_id), r.text) for r in got) == sorted((str(i), t or "") for i, t in _texts())
