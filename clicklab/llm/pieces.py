@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,12 +130,14 @@ def decode(coded: DataFrame, model_file: str, pieces_col: str = "pieces") -> Dat
             spelled[i] = bytes([int(model.id_to_piece(i)[3:5], 16)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.array(spelled, pa.binary())
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
                 lists = part.column(pieces_col)
-                at, ids = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]).tolist(), lists.flatten().to_pylist()
-                texts = [b"".join([spelled[i] for i in ids[a:b]])[1:].decode(errors="replace") for a, b in zip(at[:-1], at[1:])]
+                limits = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]).astype(np.int32)
+                whole = pc.binary_join(pa.ListArray.from_arrays(pa.array(limits), table.take(lists.flatten())), b"")
+                texts = [t[1:].decode(errors="replace") for t in whole.to_pylist()]
                 column = pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
                 yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, "text"])
 
