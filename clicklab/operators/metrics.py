@@ -109,12 +109,11 @@ def roc_curve(scored: DataFrame, by: Sequence[str], score: str = "p", y: str = "
 def curve_area(scored: DataFrame, by: Sequence[str], score: str = "p", y: str = "y") -> DataFrame:
     """(by..., area): trapezoids between consecutive ROC points from (0, 0)."""
     by = list(by)
-    g = _descending(scored, by, score, y)
-    totals = _totals(g, by)
-    g = g.join(totals, by, "inner")
-    # Each point's trapezoid: width neg / N, heights tp before and tp after, over P.
+    g = score_groups(scored, by, score, y)
+    g = running_sum(g, by, F.lit(_NB - 1) - score_bucket(score, _NB), [F.desc(score)], weight=F.col("pos"), out="tp", inclusive=True)
+    # Each score's trapezoid: width neg / N, heights tp before and tp after, over P.
     piece = F.col("neg").cast("double") * (2.0 * (F.col("tp") - F.col("pos")) + F.col("pos")) / 2.0
-    agg = g.groupBy(*by).agg(F.sum(piece).alias("_a"), F.first("_P").alias("_P"), F.first("_N").alias("_N"))
+    agg = g.groupBy(*by).agg(F.sum(piece).alias("_a"), F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     denom = F.col("_P").cast("double") * F.col("_N").cast("double")
     return agg.select(*by, F.when(denom > 0, F.col("_a") / denom).alias("area"))
 

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from clicklab.models.sgd import SlotLogisticSGD
+from clicklab.operators import metrics
 from clicklab.plans import evaluation
 from clicklab.sources.click_log import read_click_files
 from clicklab.sources.predictions import PredictionStore
@@ -50,3 +51,9 @@ def test_logistic_weights_do_not_depend_on_the_partitioning(spark):
     first, second = (SlotLogisticSGD(epochs=2).fit(df.repartition(n), 8) for n in (1, 6))
     scores = lambda m: {r.imp_id: r.p for r in m.score(df).collect()}
     assert scores(first) == pytest.approx(scores(second), abs=0)
+
+
+def test_curve_area_is_the_pair_share(spark):
+    rows = [("a", 0.9, 1), ("a", 0.5, 0), ("a", 0.5, 1), ("a", 0.1, 0), ("b", 0.3, 1), ("b", 0.7, 0), ("c", 0.2, 1)]
+    got = metrics.curve_area(spark.createDataFrame(rows, "model string, p double, y int"), ["model"]).collect()
+    assert {r.model: r.area for r in got} == {"a": 0.875, "b": 0.0, "c": None}
