@@ -98,6 +98,36 @@ def test_quality_counts(docs):
     assert not got[100 - 3 * 7].kept
 
 
+def test_quality_sees_word_order(spark):
+    # Invented texts: each word has three words that may follow it; the last ten texts have their words shuffled.
+    # All words begin and end alike, so that letters across a border say nothing.
+    draw, words = random.Random(5), [f"ota{w}{k}ato" for k, w in enumerate(_prose(7, 300).split())]
+    texts = []
+    for k in range(400):
+        at, text = draw.randrange(300), []
+        for _ in range(200):
+            text.append(words[at])
+            at = (at * 7 + draw.choice((1, 50, 111))) % 300
+        if k >= 390:
+            draw.shuffle(text)
+        texts.append((k, " ".join(text), "en"))
+    got = {r.doc_id: r.kept for r in perplexity.quality(spark.createDataFrame(texts, "doc_id int, text string, lang string")).collect()}
+    assert sum(got[k] for k in range(390)) > 380 and not any(got[k] for k in range(390, 400))
+
+
+def test_word_model_sums_to_one(spark):
+    rows = [(k % 3 + h, k % 5, k % 7, k % 4, k % 2 + 1) for h in (0, 9) for k in range(60)]
+    grams = spark.createDataFrame(sorted({r[:3]: r for r in rows}.values()), "u long, v long, w long, n_0 long, n_1 long")
+    once = lambda df, *keys: df.groupBy(*keys).agg(*[F.count_if(F.col(f"n_{h}") > 0).alias(f"n_{h}") for h in (0, 1)])
+    twos = once(grams, "v", "w")
+    low = perplexity._smoothed(once(twos, "w"), [])
+    total = low.agg(F.sum("seen_1") + F.first("left_1")).first()[0]
+    assert total == pytest.approx(1)
+    middle = perplexity._smoothed(twos, ["v"], low, ["w"]).where("v = 1")
+    assert middle.count() == 7  # all words follow this one
+    assert middle.agg(F.sum("seen_1") + F.first("left_1")).first()[0] == pytest.approx(1)
+
+
 def test_language_model_sums_to_one():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 24, 500)).astype(np.int32)
     model = perplexity.KneserNey(keys, np.arange(len(keys)) % 7 + 1)
