@@ -43,9 +43,18 @@ def pack(sizes: list[tuple[int, int]], capacity: int) -> tuple[int, list[tuple[i
 
 
 def capacity_for(sizes: list[tuple[int, int]], shards: int) -> int:
-    """The smallest capacity found by bisection that needs at most ``shards`` bins."""
-    total = sum(s * n for s, n in sizes)
-    low = max(-(-total // shards), sizes[0][0]) if sizes else 1
+    """The smallest capacity found by bisection that needs at most ``shards`` bins.
+
+    Groups above it have bins of their own, and the others share what is left:
+    with the k largest alone, it is at least the mean of the other bins.
+    """
+    rest = sum(s * n for s, n in sizes)
+    largest = [s for s, n in sizes[:shards] for _ in range(min(n, shards))][: shards - 1]
+    low = -(-rest // shards)
+    for k, size in enumerate(largest, 1):
+        rest -= size
+        low = min(low, -(-rest // (shards - k)))
+    low = max(low, 1)
     high = low
     while pack(sizes, high)[0] > shards:
         high += max(1, high // 64)
@@ -60,7 +69,8 @@ def shard(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard
 
     ``size`` is the UTF-8 length of the text plus 1. With ``capacity`` bytes a
     shard, as few shards as best fit finds are made; otherwise ``shards`` of
-    nearly equal bytes. ``slot`` numbers the rows of a shard from 0.
+    nearly equal bytes; a group of equal texts above that has a shard of its
+    own. ``slot`` numbers the rows of a shard from 0.
 
     Null texts count as empty, and all empty texts are one group. Repeated
     rows have places of their own in one shard. An empty table gives no rows.

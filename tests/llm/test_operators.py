@@ -171,6 +171,15 @@ def test_shards(docs):
     assert shards.shard(docs.limit(0)).count() == 0
 
 
+def test_shards_beside_a_large_group():
+    for sizes in ([(300, 1), (1, 600)], [(300, 2), (90, 1), (7, 50), (1, 250)]):
+        bins, runs = shards.pack(sizes, shards.capacity_for(sizes, 8))
+        loads = [sum(s * (b - a + 1) for s, a, b, own in runs if own == k) for k in range(bins)]
+        rest = [x for x in loads if x < 300]
+        assert bins == 8 and max(rest) - min(rest) <= 10
+    assert shards.pack([(5, 1), (3, 1)], shards.capacity_for([(5, 1), (3, 1)], 8))[0] == 2
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Invented texts; "grubble" and "snorkface" stand for insults.
     rows = [(k, _prose(k, 40) + (" grubble, snorkface" if k % 5 == 0 else "")) for k in range(600)] + [(1000, None), (None, "")]
