@@ -4,8 +4,10 @@ Reading plans one partition for each file. Equality and IN conditions on the
 record type, and equality on other header fields, reach the reader: it parses
 a record's headers first and steps over the payload of records that fail them,
 without reading it. Writing makes one file for each task; the driver then
-writes a list of the finished files, and readers of the folder see only those,
-so attempts that failed or ran twice leave no records.
+writes a list of the job's finished files. Readers of the folder see the files
+of all lists, so attempts that failed or ran twice leave no records, and
+archives from elsewhere, plain or gzipped. A job that overwrites deletes
+nothing: its list also names what no longer counts.
 
 Files are opened through Arrow's file systems, which all executors must reach.
 """
@@ -13,6 +15,8 @@ Files are opened through Arrow's file systems, which all executors must reach.
 from __future__ import annotations
 
 import base64
+import gzip
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -30,6 +34,7 @@ SCHEMA = "record_type string, record_id string, target_uri string, payload_diges
 #: Header field of each column but the payload.
 FIELDS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI", "payload_digest": "WARC-Payload-Digest", "payload_bytes": "X-Payload-Length", "refers_to": "WARC-Refers-To"}
 FINISHED = "_finished"
+PART = re.compile(r"part-[0-9a-f]{32}\.warc")
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -37,6 +42,19 @@ def _open(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
 
 
+def _visible(system: pafs.FileSystem, folder: str) -> tuple[list[str], list[str]]:
+    """(archives whose records count, lists of finished files) of a folder."""
+    names = [x.base_name for x in system.get_file_info(pafs.FileSelector(folder))]
+    lists, lines = [n for n in names if n.startswith(FINISHED)], {}
+    for name in lists:
+        with system.open_input_stream(f"{folder}/{name}") as f:
+            lines[name] = f.read().decode().split("\n")
+    gone = {x[1:] for own in lines.values() for x in own if x.startswith("-")}
+    found = {n for n in names if n.endswith((".warc", ".warc.gz")) and not (lists and PART.fullmatch(n))}
+    found.update(x for name, own in lines.items() if name not in gone for x in own if x and not x.startswith("-"))
+    return sorted(found - gone), lists
+
+
 @dataclass
 class Archive(InputPartition):
     path: str
@@ -48,8 +66,9 @@ class Written(WriterCommitMessage):
 
 
 def _header(row: dict, date: str) -> bytes:
-    body = HTTP + (row["payload"] or b"") if row["record_type"] == "response" else b""
-    lines = [("WARC-Date", date), ("Content-Length", str(len(body))), ("Content-Type", "application/http; msgtype=response")]
+    http = row["record_type"] in ("response", "revisit")
+    body = b"" if row["record_type"] == "revisit" else HTTP * http + (row["payload"] or b"")
+    lines = [("WARC-Date", date), ("Content-Length", str(len(body))), ("Content-Type", "application/http; msgtype=response" if http else "application/octet-stream")]
     if row["record_type"] == "revisit":
         lines.append(("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))
     for column, field in FIELDS.items():
@@ -65,8 +84,8 @@ def _header(row: dict, date: str) -> bytes:
 
 
 class WarcWriter(DataSourceArrowWriter):
-    def __init__(self, path: str, date: str) -> None:
-        self.path, self.date = path, date
+    def __init__(self, path: str, date: str, overwrite: bool) -> None:
+        self.path, self.date, self.overwrite = path, date, overwrite
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Written:
         system, folder = _open(self.path)
@@ -82,8 +101,12 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         system, folder = _open(self.path)
         system.create_dir(folder, recursive=True)
-        with system.open_output_stream(f"{folder}/{FINISHED}") as out:
-            out.write("\n".join(sorted(m.name for m in messages if m)).encode())
+        names = sorted(m.name for m in messages if m)
+        if self.overwrite:
+            archives, lists = _visible(system, folder)
+            names += [f"-{n}" for n in [*archives, *lists] if n not in names]
+        with system.open_output_stream(f"{folder}/{FINISHED}-{uuid.uuid4().hex}") as out:
+            out.write("\n".join(names).encode())
 
     def abort(self, messages: list[Written | None]) -> None:
         system, folder = _open(self.path)
@@ -107,43 +130,37 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[Archive]:
         system, folder = _open(self.path)
-        listed = f"{folder}/{FINISHED}"
-        if system.get_file_info(listed).type == pafs.FileType.File:
-            with system.open_input_stream(listed) as f:
-                names = f.read().decode().split()
-        else:
-            names = [x.base_name for x in system.get_file_info(pafs.FileSelector(folder)) if x.base_name.endswith(".warc")]
         scheme = self.path.rstrip("/")
-        return [Archive(f"{scheme}/{n}") for n in sorted(names)]
+        return [Archive(f"{scheme}/{n}") for n in _visible(system, folder)[0]]
 
     def read(self, partition: Archive | None) -> Iterator[tuple]:
         if partition is None or not getattr(partition, "path", None):
             return
         system, path = _open(partition.path)
-        with system.open_input_file(path) as raw:
-            size, at = raw.size(), 0
-            while at < size:
-                head = b""
-                while b"\r\n\r\n" not in head and at + len(head) < size:
-                    raw.seek(at + len(head))
-                    head += raw.read(2048)
-                head = head[: head.index(b"\r\n\r\n") + 4]
-                fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
-                body, length = at + len(head), int(fields["Content-Length"])
-                at = body + length + 4
-                row = {c: fields.get(f) for c, f in FIELDS.items()}
+        with system.open_input_file(path) as raw, gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else io.BufferedReader(raw) as file:
+            while line := file.readline():
+                if not line.strip():  # between records
+                    continue
+                fields = {}
+                while (line := file.readline()).strip():
+                    name, _, value = line.decode(errors="replace").partition(":")
+                    fields[name.strip().lower()] = value.strip()
+                length = int(fields["content-length"])
+                row = {c: fields.get(f.lower()) for c, f in FIELDS.items()}
                 row["payload_bytes"] = None if row["payload_bytes"] is None else int(row["payload_bytes"])
-                if row["payload_digest"]:
+                if re.fullmatch("sha1:[A-Z2-7]{32}", row["payload_digest"] or ""):
                     row["payload_digest"] = base64.b32decode(row["payload_digest"].removeprefix("sha1:")).hex()
                 for c in ("record_id", "refers_to"):
                     row[c] = row[c] and row[c].strip("<>")
                 if any(row[c] not in values for c, values in self.wanted.items()):
+                    file.seek(length, io.SEEK_CUR)
                     continue
-                payload = None
-                if row["record_type"] == "response":
-                    raw.seek(body)
-                    payload = raw.read(length).partition(b"\r\n\r\n")[2]
-                yield (*row.values(), payload)
+                payload = file.read(length)
+                if len(payload) < length:
+                    raise EOFError(f"{partition.path} ends within a record")
+                if fields.get("content-type", "").startswith("application/http"):
+                    payload = payload.partition(b"\r\n\r\n")[2]
+                yield (*row.values(), None if row["record_type"] == "revisit" else payload)
 
 
 class WarcSource(DataSource):
@@ -160,7 +177,7 @@ class WarcSource(DataSource):
         return WarcReader(self.options["path"])
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"], self.options.get("date", "1970-01-01T00:00:00Z"))
+        return WarcWriter(self.options["path"], self.options.get("date", "1970-01-01T00:00:00Z"), overwrite)
 
 
 def register(spark: SparkSession) -> None:

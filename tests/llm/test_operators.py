@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -206,3 +207,25 @@ def test_archives_round_trip(spark):
     for k, _, html in pages[1:]:
         assert bytes(rows[k].payload) == (html or "").encode() and rows[k].payload_digest == hashlib.sha1((html or "").encode()).hexdigest()
     assert spark.read.format("warc").load(folder).where("record_type = 'revisit'").count() == 1
+
+
+def test_archives_keep_earlier_records(spark):
+    warc.register(spark)
+    folder = work_dir(spark, "warc-test")
+    page = lambda k: warc.records(spark.createDataFrame([(k, "http://a/", f"page {k}")], "page_id long, url string, html string")).write.format("warc")
+    read = lambda: {(r.record_type, r.record_id, bytes(r.payload)) for r in spark.read.format("warc").load(folder).collect()}
+    first, second, third = (("response", f"urn:page:{k}", b"page %d" % k) for k in (1, 2, 3))
+    page(1).mode("append").save(folder)
+    page(2).mode("append").save(folder)
+    assert read() == {first, second}
+    # An invented archive from elsewhere, with one gzip member for each record.
+    record = "WARC/1.0\r\nwarc-type: {0}\r\nWARC-Record-ID: <urn:{0}>\r\nContent-Type: text/plain\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    kinds = ("resource", "conversion", "metadata")
+    with open(f"{folder.removeprefix('file:')}/other.warc.gz", "wb") as f:
+        f.write(b"".join(gzip.compress(record.format(k).encode()) for k in kinds))
+    assert read() == {first, second} | {(k, f"urn:{k}", b"hello") for k in kinds}
+    assert spark.read.format("warc").load(folder).where("record_type = 'conversion'").count() == 1
+    spark.read.format("warc").load(folder).where("record_type = 'resource'").write.format("warc").mode("append").save(f"{folder}-copy")
+    assert bytes(spark.read.format("warc").load(f"{folder}-copy").first().payload) == b"hello"
+    page(3).mode("overwrite").save(folder)
+    assert read() == {third}
