@@ -88,6 +88,14 @@ def test_benchmark_leaks(spark, docs):
     assert decontaminate.contained_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_inside_documents(spark):
+    texts = ["he said: Forty two. Then he left the room", "forty-two", "two forty and the rest of it", "a b c d e f g", "two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    items = spark.createDataFrame([(1, "forty two"), (2, "c d e f"), (3, "rest"), (4, "b c d e f g"), (5, "c e")], "item_id int, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.contained_items(docs, items).collect()}
+    assert got == {(0, 1), (1, 1), (3, 2), (2, 3), (3, 4)}
+
+
 def test_quality_counts(docs):
     got = {r.doc_id: r for r in perplexity.quality(docs).collect()}
     for i, t in _texts():
