@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklab.llm import decontaminate, licenses, neardup, perplexity, pieces, shards, substring, toxicity, urlfilter, warc
+from clicklab.llm import alignment, decontaminate, licenses, neardup, negatives, perplexity, pieces, shards, substring, toxicity, urlfilter, warc
 from clicklab.session import work_dir
 from clicklab.sources.tables import read_table
 
@@ -43,6 +43,21 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of SentencePiece line up in each document, and how usual their pairs are."""
+    byte_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), byte_file, piece_model())
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    counted = alignment.count_links(aligned.withColumns({"n_links": F.size("links").cast("long"), "groups_sha256": digest}).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh vector has the next label instead of its own."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(read_table(spark, data_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of each document, and the one document of a group that stays."""
     return neardup.near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
