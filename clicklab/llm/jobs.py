@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklab.llm import alignment, decontaminate, licenses, neardup, negatives, perplexity, pieces, shards, substring, toxicity, urlfilter, warc
+from clicklab.llm import alignment, decontaminate, extraction, licenses, neardup, negatives, perplexity, pieces, shards, substring, toxicity, urlfilter, warc
 from clicklab.session import work_dir
 from clicklab.sources.tables import read_table
 
@@ -100,3 +100,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read("response").withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")})
     both = responses.unionByName(read("revisit"))
     return both.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without what surrounds it on the pages of its site."""
+    return extraction.extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
