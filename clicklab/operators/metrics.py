@@ -149,3 +149,42 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str], score: str = "p", y: st
         F.when(denom > 0, F.col("_num") / denom).alias("approx_auc"),
         F.when(denom > 0, F.col("_tied") / denom / 2.0).alias("max_error"),
     )
+
+
+def auc_gains(scored: DataFrame, id_col: str = "row_id", model: str = "model", score: str = "p", y: str = "y") -> DataFrame:
+    """(model_a, model_b, rows, auc_a, auc_b, gain, std_error, z) for each pair of models over the rows that both scored.
+
+    A positive's placement is the share of negatives below it, a negative's the
+    share of positives above it, equal scores counted half. The mean placement
+    of the positives is the AUC, and as two models place the same rows, the
+    variance of the differences gives the standard error of their gain.
+    """
+    own = scored.select(id_col, model, F.col(score).alias("_p"), F.col(y).alias("_y"))
+    left, right = (own.select(id_col, F.col(model).alias(f"model_{k}"), F.col("_p").alias(f"_p{k}"), *extra) for k, extra in (("a", ["_y"]), ("b", [])))
+    pair = ["model_a", "model_b"]
+    both = left.join(right, id_col).where("model_a < model_b")
+    sides = both.select(*pair, id_col, "_y", F.explode(F.array(*[F.struct(F.lit(k).alias("side"), F.col(f"_p{k}").alias("_p")) for k in "ab"])).alias("s"))
+    sides = sides.select(*pair, id_col, "_y", "s.side", "s._p")
+    by = [*pair, "side"]
+    groups = score_groups(sides, by, "_p", "_y")
+    groups = running_sum(groups, by, score_bucket("_p", _NB), ["_p"], weight=F.col("neg"), out="neg_below")
+    groups = running_sum(groups, by, score_bucket("_p", _NB), ["_p"], weight=F.col("pos"), out="pos_below")
+    groups = groups.join(groups.groupBy(*by).agg(F.sum("pos").alias("all_pos"), F.sum("neg").alias("all_neg")), by)
+    share = lambda n, of: F.when(F.col(of) > 0, n / F.col(of))
+    places = groups.select(
+        *by, "_p", share(F.col("neg_below") + F.col("neg") / 2, "all_neg").alias("_u"), share(F.col("all_pos") - F.col("pos_below") - F.col("pos") / 2, "all_pos").alias("_v")
+    )
+    placed = sides.join(places, [*by, "_p"]).withColumn("_c", F.when(F.col("_y") == 1, F.col("_u")).otherwise(F.col("_v")))
+    rows = placed.groupBy(*pair, id_col, "_y").agg(*[F.max(F.when(F.col("side") == k, F.col("_c"))).alias(k) for k in "ab"])
+    of = lambda label, c: F.when(F.col("_y") == label, c)
+    change = F.col("b") - F.col("a")
+    found = rows.groupBy(*pair).agg(
+        F.count("*").alias("rows"), F.avg(of(1, F.col("a"))).alias("auc_a"), F.avg(of(1, F.col("b"))).alias("auc_b"),
+        *[F.count_if(F.col("_y") == k).alias(f"_n{k}") for k in (0, 1)], *[F.var_samp(of(k, change)).alias(f"_var{k}") for k in (0, 1)],
+    )
+    error = F.when((F.col("_n0") > 1) & (F.col("_n1") > 1), F.sqrt(F.col("_var1") / F.col("_n1") + F.col("_var0") / F.col("_n0")))
+    found = found.withColumn("gain", F.col("auc_b") - F.col("auc_a")).withColumn("std_error", error)
+    names = own.select(model).distinct()
+    pairs = names.select(F.col(model).alias("model_a")).join(F.broadcast(names.select(F.col(model).alias("model_b"))), F.expr("model_a < model_b"))
+    z = F.when(F.col("std_error") > 0, F.col("gain") / F.col("std_error"))
+    return pairs.join(found, pair, "left").select(*pair, F.coalesce("rows", F.lit(0)).alias("rows"), "auc_a", "auc_b", "gain", "std_error", z.alias("z"))

@@ -63,6 +63,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.select("model", "auc", rank.cast("int").alias("rank"), "rows")
 
 
+def auc_gain_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difference in test AUC of each pair of models, with its standard error on the rows that both scored."""
+    return M.auc_gains(_scored(spark, data_dir))
+
+
 def calibration_report(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
     """Mean score against click rate per model and band of test scores; a score of 1 is in the last band."""
     band = sum((F.col("p") >= k / bands).cast("int") for k in range(1, bands))
@@ -155,3 +160,18 @@ READ_PREDICTIONS_SQL = f"""WITH {_LABELLED}
 SELECT row_id, CAST(any_value(y) AS INTEGER) AS label, """ + ", ".join(
     f"max(CASE WHEN model = '{m}' THEN p END) AS {m}" for m in MODELS
 ) + " FROM labelled WHERE split = 'test' GROUP BY row_id"
+
+AUC_GAIN_TEST_SQL = """WITH s AS (
+  SELECT DISTINCT p.model, p.row_id, p.p, coalesce(i.label, 0) AS y FROM predictions p JOIN impressions i ON i.imp_id = p.row_id WHERE p.split = 'test'),
+pairs AS (SELECT a.model AS model_a, b.model AS model_b, a.row_id, a.y, a.p AS pa, b.p AS pb FROM s a JOIN s b ON a.row_id = b.row_id AND a.model < b.model),
+w AS (SELECT *, sum(y) OVER m AS np, sum(1 - y) OVER m AS nn,
+  sum(1 - y) OVER (la RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - sum(1 - y) OVER ea / 2 AS na,
+  sum(1 - y) OVER (lb RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - sum(1 - y) OVER eb / 2 AS nb,
+  sum(y) OVER (la RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - sum(y) OVER ea / 2 AS xa,
+  sum(y) OVER (lb RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - sum(y) OVER eb / 2 AS xb
+  FROM pairs WINDOW m AS (PARTITION BY model_a, model_b), la AS (PARTITION BY model_a, model_b ORDER BY pa), lb AS (PARTITION BY model_a, model_b ORDER BY pb),
+  ea AS (PARTITION BY model_a, model_b, pa), eb AS (PARTITION BY model_a, model_b, pb)),
+c AS (SELECT model_a, model_b, y, np, nn, CASE WHEN y = 1 THEN na / nn ELSE (np - xa) / np END AS a, CASE WHEN y = 1 THEN nb / nn ELSE (np - xb) / np END AS b FROM w),
+g AS (SELECT model_a, model_b, count(*) AS rows, avg(a) FILTER (y = 1) AS auc_a, avg(b) FILTER (y = 1) AS auc_b,
+  sqrt(var_samp(b - a) FILTER (y = 1) / any_value(np) + var_samp(b - a) FILTER (y = 0) / any_value(nn)) AS std_error FROM c GROUP BY ALL)
+SELECT model_a, model_b, rows, auc_a, auc_b, auc_b - auc_a AS gain, std_error, CASE WHEN std_error > 0 THEN (auc_b - auc_a) / std_error END AS z FROM g"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklab.fields import DENSE, SPARSE
+from clicklab.functions import clean_label
 from clicklab.operators import fm as FM
+from clicklab.operators.metrics import auc_logloss
 from clicklab.sources.tables import impressions, read_table
 
 
@@ -23,6 +25,13 @@ def score_fixed_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def field_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test AUC and log loss of the fixed model with each field withheld, and with none."""
+    test = impressions(spark, data_dir).where("split = 'test'").withColumn("y", clean_label("label"))
+    scores = FM.withheld_scores(test, read_table(spark, data_dir, "token_params"), read_table(spark, data_dir, "field_catalog"), keep=["y"])
+    return auc_logloss(scores, ["field"]).select("field", "auc", "logloss")
+
+
 # DuckDB SQL over the tables as views, stating what the scoring jobs return.
 
 

@@ -27,6 +27,7 @@ CASES = [
     ("cv_report", evaluation.cv_report, evaluation.CV_REPORT_SQL, ["model", "scope"]),
     ("fold_metrics", evaluation.fold_metrics, evaluation.FOLD_METRICS_SQL, ["fold"]),
     ("compare_models", evaluation.compare_models, evaluation.COMPARE_MODELS_SQL, ["model"]),
+    ("auc_gain_test", evaluation.auc_gain_test, evaluation.AUC_GAIN_TEST_SQL, ["model_a", "model_b"]),
     ("read_predictions", evaluation.read_predictions, evaluation.READ_PREDICTIONS_SQL, ["row_id"]),
     ("seed_stability", runs.seed_stability, runs.SEED_STABILITY_SQL,
      ["model", "use_mi", "use_bin", "use_te", "use_sfm", "use_bn"]),
