@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from clicklab.llm.words import LETTERS, Words, mix, span_hashes, text_slices
 
 SLOTS = 1 << 18
+#: Text whose features are made at once; they take some thirty times its size in memory.
+SLICE_BYTES = 1 << 20
 #: Byte lengths of the word beginnings that are features beside the whole word.
 BEGINNINGS = (4, 5)
 
@@ -36,7 +38,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in text_slices(batch.column("text")):
+        for first, texts in text_slices(batch.column("text"), SLICE_BYTES):
             slots, limits = features(texts)
             own = [slots[a:b].tobytes() for a, b in zip(limits[:-1], limits[1:])]
             rest = [batch.column(c).slice(first, len(texts)) for c in ("member", "toxic")]
@@ -119,7 +121,7 @@ def fit(docs: DataFrame, labels: DataFrame, held_out, max_positive: int = 8_000,
 def _score(weights: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_slices(batch.column("text")):
+            for first, texts in text_slices(batch.column("text"), SLICE_BYTES):
                 slots, limits = features(texts)
                 total = np.diff(np.concatenate([[0.0], np.cumsum(weights[slots], dtype=np.float64)])[limits]) + weights[-1]
                 rest = [batch.column(k).slice(first, len(texts)) for k, c in enumerate(batch.schema.names) if c != "text"]
