@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clicklab.fields import DENSE, SPARSE
 from clicklab.functions import clean_label
-from clicklab.plans.hybrid import BINS_FIRST, MIN_COUNT, SMOOTHING, _encode_fold
+from clicklab.plans.hybrid import BINS_FIRST, MIN_COUNT, SMOOTHING, _encode_fold, grow_leaves
 from clicklab.sources.tables import impressions
 
 
@@ -19,7 +19,8 @@ def test_bins_first_fold_matches_pandas(spark, small):
     fit = rows.where(F.col("imp_id") % 3 != 0)
     valid = rows.where(F.col("imp_id") % 3 == 0)
     test = impressions(spark, small).where(F.col("split") == "test").select(*cols)
-    got = _encode_fold(fit, valid, test, 7, n_trees=2, order=BINS_FIRST).toPandas().set_index("imp_id")
+    encoded = _encode_fold(fit, valid, test, 7, order=BINS_FIRST)
+    got = encoded.toPandas().set_index("imp_id")
 
     pf = fit.toPandas()
     pv = pd.concat([valid.toPandas(), test.toPandas()])
@@ -54,4 +55,10 @@ def test_bins_first_fold_matches_pandas(spark, small):
         want = [1 if (pd.isna(r[c]) or r[c] < 0) else 0 for c in DENSE]
         assert list(got.loc[r.imp_id, "flags"]) == want
     assert set(got["role"]) == {"fit", "valid", "test"}
-    assert all(len(v) == 2 for v in got["leaves"])
+
+    # Leaf fields: one row for each set of features, from trees that labels outside the fit rows don't change.
+    leaves = lambda rows: {(r.imp_id, r.name): r.leaves for r in grow_leaves(rows, ["000", "111"], 7, n_trees=2).collect()}
+    found = leaves(encoded)
+    assert set(found) == {(i, name) for i in got.index for name in ("000", "111")} and all(len(v) == 2 for v in found.values())
+    assert len({tuple(v) for v in found.values()}) > 4
+    assert found == leaves(encoded.withColumn("label", F.when(F.col("role") == "fit", F.col("label")).otherwise(1 - F.col("label"))))
