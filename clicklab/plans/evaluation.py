@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicklab.fields import SPARSE
 from clicklab.operators import metrics as M
-from clicklab.session import work_dir
+from clicklab.operators.calibration import recalibrate
+from clicklab.operators.reshape import to_long
+from clicklab.session import checkpoint_root, work_dir
 from clicklab.sources.predictions import PredictionStore
 from clicklab.sources.tables import impressions, read_table
 
@@ -76,6 +79,24 @@ def calibration_report(spark: SparkSession, data_dir: str, bands: int = 10) -> D
     )
 
 
+def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's quality within every value of every sparse field, over its test scores; null is a value too."""
+    named = [F.concat(F.lit("="), c).alias(c) for c in SPARSE]  # '=' before a value, so that null can be '' and still join
+    values = impressions(spark, data_dir).select(F.col("imp_id").alias("row_id"), *[F.coalesce(v, F.lit("")).alias(c) for v, c in zip(named, SPARSE)])
+    rows = to_long(_scored(spark, data_dir).join(values, "row_id"), ["model", "p", "y"], SPARSE, feature="field")
+    by = ["model", "field", "value"]
+    rates = rows.groupBy(*by).agg(F.avg("y").alias("click_rate"), F.avg("p").alias("mean_p"))
+    value = F.when(F.col("value") != "", F.substring("value", 2, 2**31 - 1)).alias("value")
+    return M.auc_logloss(rows, by).join(rates, by).select("model", "field", value, "rows", "click_rate", "mean_p", "auc", "logloss")
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores as click rates, by what the labels of each model's out-of-fold train scores say."""
+    checkpoint_root(spark)
+    scored = _scored(spark, data_dir, None)
+    return recalibrate(scored.where("split = 'test'"), scored.where("split = 'train'"))
+
+
 def read_predictions(spark: SparkSession, data_dir: str, models: list[str] = MODELS) -> DataFrame:
     """Test scores aligned with labels, one column per model."""
     s = _scored(spark, data_dir)
@@ -175,3 +196,12 @@ c AS (SELECT model_a, model_b, y, np, nn, CASE WHEN y = 1 THEN na / nn ELSE (np
 g AS (SELECT model_a, model_b, count(*) AS rows, avg(a) FILTER (y = 1) AS auc_a, avg(b) FILTER (y = 1) AS auc_b,
   sqrt(var_samp(b - a) FILTER (y = 1) / any_value(np) + var_samp(b - a) FILTER (y = 0) / any_value(nn)) AS std_error FROM c GROUP BY ALL)
 SELECT model_a, model_b, rows, auc_a, auc_b, auc_b - auc_a AS gain, std_error, CASE WHEN std_error > 0 THEN (auc_b - auc_a) / std_error END AS z FROM g"""
+
+SEGMENT_REPORT_SQL = f"""WITH {_LABELLED},
+t AS (SELECT model, u.field, u.value, p, y FROM labelled JOIN impressions i ON i.imp_id = row_id,
+      LATERAL (SELECT unnest([{", ".join(f"'{c}'" for c in SPARSE)}]) AS field, unnest([{", ".join(f"i.{c}" for c in SPARSE)}]) AS value) u
+      WHERE labelled.split = 'test'),
+r AS (SELECT model, field, value, avg(y) AS click_rate, avg(p) AS mean_p FROM t GROUP BY ALL)
+SELECT r.model, r.field, r.value, l.rows, r.click_rate, r.mean_p, a.auc, l.logloss
+FROM r JOIN {_auc_sql('t', 'model, field, value')} a ON a.model = r.model AND a.field = r.field AND a.value IS NOT DISTINCT FROM r.value
+JOIN {_logloss_sql('t', 'model, field, value')} l ON l.model = r.model AND l.field = r.field AND l.value IS NOT DISTINCT FROM r.value"""

@@ -28,6 +28,7 @@ CASES = [
     ("fold_metrics", evaluation.fold_metrics, evaluation.FOLD_METRICS_SQL, ["fold"]),
     ("compare_models", evaluation.compare_models, evaluation.COMPARE_MODELS_SQL, ["model"]),
     ("auc_gain_test", evaluation.auc_gain_test, evaluation.AUC_GAIN_TEST_SQL, ["model_a", "model_b"]),
+    ("segment_report", evaluation.segment_report, evaluation.SEGMENT_REPORT_SQL, ["model", "field", "value"]),
     ("read_predictions", evaluation.read_predictions, evaluation.READ_PREDICTIONS_SQL, ["row_id"]),
     ("seed_stability", runs.seed_stability, runs.SEED_STABILITY_SQL,
      ["model", "use_mi", "use_bin", "use_te", "use_sfm", "use_bn"]),
