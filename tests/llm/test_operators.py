@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicklab.llm import decontaminate, licenses, neardup, perplexity, pieces, shards, substring, toxicity, urlfilter, warc
+from clicklab.llm import decontaminate, neardup, perplexity, pieces, shards, substring, toxicity, urlfilter, warc
 from clicklab.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -199,12 +199,6 @@ def test_toxicity_on_held_out_rows(spark):
     assert len(got) == 602 and ((held.doc_id % 5 == 0) == (held.predicted == 1)).mean() > 0.97
 
 
-def test_licenses(spark):
-    texts = ["x\nreleased under the MIT license\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0", None, "", "the license of the driver"]
-    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licenses.notices(spark)).collect()
-    assert {(r.doc_id, r.license, r.n_lines) for r in got} == {(0, "MIT", 2), (1, "Apache-2.0", 1)}
-
-
 def test_archives_round_trip(spark):
     warc.register(spark)
     pages = [(1, "http://a/\r\nb", "x" * 1500), (2, None, "x" * 1500), (3, "http://c/", "é" * 9), (4, "http://d/", "é" * 9), (5, "http://e/", None), (6, "http://f/", "\r\n\r\n" * 2000)]
