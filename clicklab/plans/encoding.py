@@ -10,7 +10,7 @@ from clicklab.functions import clean_label, fill_category, fill_clip, log_compre
 from clicklab.operators import scaling as S
 from clicklab.operators import vocab as V
 from clicklab.operators.folds import inner_folds
-from clicklab.operators.reshape import to_long, to_wide
+from clicklab.operators.reshape import small_table, to_long
 from clicklab.operators.target import prior, target_encode as _te, target_encode_oof as _te_oof
 from clicklab.sources.tables import impressions
 
@@ -64,17 +64,16 @@ def label_encode_strict(spark: SparkSession, data_dir: str, min_count: int = 5)
     """
     df = impressions(spark, data_dir)
     long = to_long(df, ["imp_id", "split"], SPARSE, lambda c: fill_category(c, "-1"))
-    kept = V.collapse_rare_state(_split(df, "train"), SPARSE, min_count, "-1").withColumn("_kept", F.lit(True))
-    collapsed = long.join(kept, ["feature", "value"], "left").select(
-        "imp_id", "split", "feature", F.when(F.col("_kept"), F.col("value")).otherwise(F.lit(V.RARE_TOKEN)).alias("value")
-    ).checkpoint()
-    classes = V.sorted_classes(_split(collapsed, "train"), extra=None).checkpoint()
-    unknown = _split(collapsed, "test").join(classes, ["feature", "value"], "left_anti")
+    of = lambda split: F.count_if(F.col("split") == split).alias(split)
+    counts = long.groupBy("feature", "value").agg(of("train"), of("test")).checkpoint()
+    after = F.when(F.col("train") >= min_count, F.col("value")).otherwise(F.lit(V.RARE_TOKEN)).alias("value")
+    classes = small_table(V.sorted_classes(counts.where("train > 0").select("feature", after), extra=None))
+    unknown = counts.where("test > 0").select("feature", after).distinct().join(classes, ["feature", "value"], "left_anti")
     bad = unknown.select("feature").distinct().collect()
     if bad:
         names = ", ".join(sorted(r.feature for r in bad))
         raise V.UnknownCategoryError(f"test rows bring values without a class in: {names}")
-    return V.encode_with_classes(collapsed, classes, "imp_id", SPARSE, unknown=None)
+    return V.encode_with_classes(long, classes, "imp_id", SPARSE, unknown=V.RARE_TOKEN)
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:

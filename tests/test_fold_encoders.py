@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from clicklab.fields import DENSE, SPARSE
 from clicklab.functions import clean_label
+from clicklab.operators import vocab
+from clicklab.plans import encoding
 from clicklab.plans.hybrid import BINS_FIRST, MIN_COUNT, SMOOTHING, _encode_fold, grow_leaves
 from clicklab.sources.tables import impressions
 
@@ -62,3 +65,21 @@ def test_bins_first_fold_matches_pandas(spark, small):
     assert set(found) == {(i, name) for i in got.index for name in ("000", "111")} and all(len(v) == 2 for v in found.values())
     assert len({tuple(v) for v in found.values()}) > 4
     assert found == leaves(encoded.withColumn("label", F.when(F.col("role") == "fit", F.col("label")).otherwise(1 - F.col("label"))))
+
+
+def _row_shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_strict_codes_shuffle_cells_once(spark, tmp_path):
+    """Rare values share a class, and a test value without one stops the job."""
+    rows = [(i, "test" if i >= 40 else "train", *["abcdefgh"[i % 8] if i % 8 < 2 else f"only {i}"] * 26) for i in range(48)]
+    schema = "imp_id long, split string, " + ", ".join(f"{c} string" for c in SPARSE)
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/a/impressions.parquet")
+    got = encoding.label_encode_strict(spark, f"{tmp_path}/a")
+    assert _row_shuffles(got) == 1
+    assert {r.imp_id: (r.C1, r.C26) for r in got.collect()} == {i: ({0: 1, 1: 2}.get(i % 8, 0),) * 2 for i in range(48)}
+    whole = [r for r in rows if r[0] % 8 < 2]
+    spark.createDataFrame([*whole, (99, "test", *["new"] * 26)], schema).write.parquet(f"{tmp_path}/b/impressions.parquet")
+    with pytest.raises(vocab.UnknownCategoryError, match="C1, C10"):
+        encoding.label_encode_strict(spark, f"{tmp_path}/b")
