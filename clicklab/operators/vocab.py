@@ -3,8 +3,9 @@
 Each encoder is fitted on train rows into a state table keyed by
 (feature, value) and applied by joining that table. A top-K vocabulary has
 at most fields x K rows, so it is broadcast; the uncapped tables (rare
-values, sorted codes) are joined in long form with one shuffle, where
-adaptive execution splits hot keys such as a null token.
+values, sorted codes) are joined in long form: kept values by broadcast while
+they are few, all else with one shuffle, where adaptive execution splits hot keys such as a null
+token.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from clicklab.fields import SPARSE
 from clicklab.functions import fill_category
 from clicklab.operators.ordering import running_sum
-from clicklab.operators.reshape import to_long, to_wide
+from clicklab.operators.reshape import small_table, to_long, to_wide
 
 UNKNOWN_CLASS = "__UNK__"
 RARE_TOKEN = "Rare"
@@ -82,7 +83,7 @@ def collapse_rare(
     """Values seen fewer than ``min_count`` times in train, or never, become 'Rare'."""
     kept = collapse_rare_state(train, fields, min_count, token).withColumn("_kept", F.lit(True))
     long = _filled_long(df, [id_col], fields, token)
-    joined = long.join(kept, ["feature", "value"], "left")
+    joined = long.join(small_table(kept), ["feature", "value"], "left")
     value = F.when(F.col("_kept"), F.col("value")).otherwise(F.lit(RARE_TOKEN))
     return to_wide(joined, [id_col], fields, value)
 
