@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklab.functions import clean_label
 from clicklab.operators.ordering import running_sum, score_bucket
+from clicklab.session import checkpoint_root
 
 LOGLOSS_EPS = 1e-7
 _NB = 65536
@@ -21,7 +22,7 @@ _NB = 65536
 
 def label_scores(predictions: DataFrame, impressions: DataFrame, split: str | None = "test") -> DataFrame:
     """Stored scores with their labels: copies of (model, row_id) count once, null label as 0."""
-    p = predictions.dropDuplicates(["model", "row_id"])
+    p = predictions.repartition("row_id").dropDuplicates(["model", "row_id"])  # dealt once, for the copies and for the labels
     if split is not None:
         p = p.where(F.col("split") == split)
     labels = impressions.select(F.col("imp_id").alias("row_id"), F.col("label").alias("_label"))
@@ -159,32 +160,48 @@ def auc_gains(scored: DataFrame, id_col: str = "row_id", model: str = "model", s
     of the positives is the AUC, and as two models place the same rows, the
     variance of the differences gives the standard error of their gain.
     """
-    own = scored.select(id_col, model, F.col(score).alias("_p"), F.col(y).alias("_y"))
-    left, right = (own.select(id_col, F.col(model).alias(f"model_{k}"), F.col("_p").alias(f"_p{k}"), *extra) for k, extra in (("a", ["_y"]), ("b", [])))
+    own = scored.select(id_col, F.col(y).alias("_y"), F.struct(F.col(model).alias("model"), F.col(score).alias("p")).alias("_s"))
+    rows = own.groupBy(id_col, "_y").agg(F.collect_list("_s").alias("_all"))
+    cells = rows.select(id_col, "_y", F.col("_all.model").alias("_with"), F.explode("_all").alias("_s")).select(id_col, "_y", "_with", "_s.*")
+    cells = cells.withColumn("_bucket", score_bucket("p", 4096))
+    # Labels by model, bucket and other model: a small table, whose running sums are what lower buckets add.
+    checkpoint_root(scored.sparkSession)
+    sums = cells.select("model", "_bucket", "_y", F.explode("_with").alias("_other")).groupBy("model", "_other", "_bucket")
+    sums = sums.agg(F.count_if(F.col("_y") == 0).alias("n0"), F.count_if(F.col("_y") == 1).alias("n1")).checkpoint()
+    names = sorted(r.model for r in sums.select("model").distinct().collect())
+    lower = Window.partitionBy("model", "_other").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.partitionBy("model", "_other")
+    known = [x for k in (0, 1) for x in (F.coalesce(F.sum(f"n{k}").over(lower), F.lit(0)).alias(f"below{k}"), F.sum(f"n{k}").over(every).alias(f"all{k}"))]
+    lists = sums.select("model", "_other", "_bucket", *known).groupBy("model", "_bucket")
+    lists = lists.agg(F.map_from_entries(F.collect_list(F.struct("_other", F.struct("below0", "all0", "below1", "all1")))).alias("_known"))
+    cells = cells.select("model", id_col, "_y", "p", "_bucket", *[F.array_contains("_with", m).alias(f"_with{i}") for i, m in enumerate(names)])
+    up_to = Window.partitionBy("model", "_bucket").orderBy("p").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    equal = Window.partitionBy("model", "_bucket", "p")
+
+    def place(i: int, other: str) -> Column:
+        """The share of the other class on the far side of a row, among the rows that ``other`` scored too."""
+        known = F.col("_known")[other]
+        n = [F.count_if(F.col(f"_with{i}") & (F.col("_y") == k)) for k in (0, 1)]
+        lower = [known[f"below{k}"] + n[k].over(up_to) - n[k].over(equal) / 2 for k in (0, 1)]
+        share = lambda part, k: F.when(known[f"all{k}"] > 0, part / known[f"all{k}"])
+        return F.when(F.col("_y") == 1, share(lower[0], 0)).otherwise(share(known["all1"] - lower[1], 1))
+
+    placed = cells.join(lists, ["model", "_bucket"]).select(id_col, "_y", F.struct("model", F.array(*[place(i, m) for i, m in enumerate(names)]).alias("at")).alias("_s"))
+    both = placed.groupBy(id_col, "_y").agg(F.collect_list("_s").alias("_all")).select("_y", "_all", F.explode("_all").alias("_a"))
+    both = both.select("_y", "_a", F.explode("_all").alias("_b")).where("_a.model < _b.model")
+    number = lambda m: F.array_position(F.array(*map(F.lit, names)), m).cast("int") - 1
+    at = lambda one, other: F.get(F.col(f"{one}.at"), number(F.col(f"{other}.model")))
+    both = both.select("_y", F.col("_a.model").alias("model_a"), F.col("_b.model").alias("model_b"), at("_a", "_b").alias("a"), at("_b", "_a").alias("b"))
     pair = ["model_a", "model_b"]
-    both = left.join(right, id_col).where("model_a < model_b")
-    sides = both.select(*pair, id_col, "_y", F.explode(F.array(*[F.struct(F.lit(k).alias("side"), F.col(f"_p{k}").alias("_p")) for k in "ab"])).alias("s"))
-    sides = sides.select(*pair, id_col, "_y", "s.side", "s._p")
-    by = [*pair, "side"]
-    groups = score_groups(sides, by, "_p", "_y")
-    groups = running_sum(groups, by, score_bucket("_p", _NB), ["_p"], weight=F.col("neg"), out="neg_below")
-    groups = running_sum(groups, by, score_bucket("_p", _NB), ["_p"], weight=F.col("pos"), out="pos_below")
-    groups = groups.join(groups.groupBy(*by).agg(F.sum("pos").alias("all_pos"), F.sum("neg").alias("all_neg")), by)
-    share = lambda n, of: F.when(F.col(of) > 0, n / F.col(of))
-    places = groups.select(
-        *by, "_p", share(F.col("neg_below") + F.col("neg") / 2, "all_neg").alias("_u"), share(F.col("all_pos") - F.col("pos_below") - F.col("pos") / 2, "all_pos").alias("_v")
-    )
-    placed = sides.join(places, [*by, "_p"]).withColumn("_c", F.when(F.col("_y") == 1, F.col("_u")).otherwise(F.col("_v")))
-    rows = placed.groupBy(*pair, id_col, "_y").agg(*[F.max(F.when(F.col("side") == k, F.col("_c"))).alias(k) for k in "ab"])
     of = lambda label, c: F.when(F.col("_y") == label, c)
     change = F.col("b") - F.col("a")
-    found = rows.groupBy(*pair).agg(
+    found = both.groupBy(*pair).agg(
         F.count("*").alias("rows"), F.avg(of(1, F.col("a"))).alias("auc_a"), F.avg(of(1, F.col("b"))).alias("auc_b"),
         *[F.count_if(F.col("_y") == k).alias(f"_n{k}") for k in (0, 1)], *[F.var_samp(of(k, change)).alias(f"_var{k}") for k in (0, 1)],
     )
     error = F.when((F.col("_n0") > 1) & (F.col("_n1") > 1), F.sqrt(F.col("_var1") / F.col("_n1") + F.col("_var0") / F.col("_n0")))
     found = found.withColumn("gain", F.col("auc_b") - F.col("auc_a")).withColumn("std_error", error)
-    names = own.select(model).distinct()
-    pairs = names.select(F.col(model).alias("model_a")).join(F.broadcast(names.select(F.col(model).alias("model_b"))), F.expr("model_a < model_b"))
+    models = sums.select("model").distinct()
+    pairs = models.select(F.col("model").alias("model_a")).join(F.broadcast(models.select(F.col("model").alias("model_b"))), F.expr("model_a < model_b"))
     z = F.when(F.col("std_error") > 0, F.col("gain") / F.col("std_error"))
     return pairs.join(found, pair, "left").select(*pair, F.coalesce("rows", F.lit(0)).alias("rows"), "auc_a", "auc_b", "gain", "std_error", z.alias("z"))
