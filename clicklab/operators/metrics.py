@@ -58,53 +58,51 @@ def log_loss(scored: DataFrame, by: Sequence[str], score: str = "p", y: str = "y
     return scored.groupBy(*by).agg(F.avg(ll).alias("logloss"), F.count(F.lit(1)).alias("rows"))
 
 
-def _descending(scored: DataFrame, by: Sequence[str], score: str, y: str) -> DataFrame:
-    """Distinct scores, descending, with inclusive tp and fp and a 0-based index."""
-    g = score_groups(scored, by, score, y)
-    bucket = F.lit(_NB - 1) - score_bucket(score, _NB)
-    order = [F.desc(score)]
-    g = running_sum(g, by, bucket, order, weight=F.col("pos"), out="tp", inclusive=True)
-    g = running_sum(g, by, bucket, order, weight=F.col("neg"), out="fp", inclusive=True)
-    g = running_sum(g, by, bucket, order, out="i")
-    return g
-
-
-def _totals(g: DataFrame, by: Sequence[str]) -> DataFrame:
-    return g.groupBy(*by).agg(
-        F.sum("pos").alias("_P"), F.sum("neg").alias("_N"), F.count(F.lit(1)).alias("_m")
-    )
-
-
 def roc_curve(scored: DataFrame, by: Sequence[str], score: str = "p", y: str = "y") -> DataFrame:
     """(by..., point, threshold, fpr, tpr): ROC points with collinear inner points removed.
 
     An inner point is kept when the label counts at it and at the next score
     differ (a non-zero second difference of tp or fp); (0, 0) comes first.
+    Scores are counted within buckets; a small table of buckets holds what the
+    higher ones add and whether a bucket's last score differs from the next.
     """
     by = list(by)
-    g = _descending(scored, by, score, y)
-    totals = _totals(g, by).where((F.col("_P") > 0) & (F.col("_N") > 0))
-    nxt = g.select(*by, (F.col("i") - 1).alias("i"), F.col("pos").alias("_pos_next"), F.col("neg").alias("_neg_next"))
-    g = g.join(totals, by, "inner").join(nxt, [*by, "i"], "left")
-    keep = (
-        (F.col("i") == 0)
-        | (F.col("i") == F.col("_m") - 1)
-        | (F.col("pos") != F.col("_pos_next"))
-        | (F.col("neg") != F.col("_neg_next"))
+    g = score_groups(scored, by, score, y).withColumn("_bucket", score_bucket(score, _NB)).withColumn("_own", F.struct("pos", "neg"))
+    inside = Window.partitionBy(*by, "_bucket").orderBy(F.desc(score))
+    so_far, before = inside.rowsBetween(Window.unboundedPreceding, 0), inside.rowsBetween(Window.unboundedPreceding, -1)
+    g = g.withColumn("_turn", F.col("_own") != F.lead("_own").over(inside))  # null at the last score of a bucket
+    g = g.select(
+        *by, score, "_bucket", "_own", "_turn", F.row_number().over(inside).alias("_place"), F.sum("pos").over(so_far).alias("_tp"),
+        F.sum("neg").over(so_far).alias("_fp"), F.coalesce(F.sum(F.col("_turn").cast("long")).over(before), F.lit(0)).alias("_turns"),
     )
-    kept = g.where(keep)
-    kept = running_sum(kept, by, F.lit(_NB - 1) - score_bucket(score, _NB), [F.desc(score)], out="point")
+    buckets = g.groupBy(*by, "_bucket").agg(
+        F.max("_tp").alias("_pos"), F.max("_fp").alias("_neg"), F.count_if("_turn").alias("_inner"),
+        F.min_by("_own", "_place").alias("_first"), F.max_by("_own", "_place").alias("_last"), F.min_by("_turn", "_place").alias("_opens"),
+    )
+    down = Window.partitionBy(*by).orderBy(F.desc("_bucket"))
+    higher, everywhere = down.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(*by)
+    buckets = buckets.withColumn("_last_turn", F.coalesce(F.col("_last") != F.lead("_first").over(down), F.lit(True)))
+    above = lambda n: F.coalesce(F.sum(n).over(higher), F.lit(0))
+    buckets = buckets.select(
+        *by, "_bucket", "_last_turn", above("_pos").alias("_tp_above"), above("_neg").alias("_fp_above"),
+        above(F.col("_inner") + F.col("_last_turn").cast("long")).alias("_turns_above"), (F.row_number().over(down) == 1).alias("_top"),
+        F.first(F.coalesce("_opens", "_last_turn")).over(down).alias("_top_turn"), F.sum("_pos").over(everywhere).alias("_P"), F.sum("_neg").over(everywhere).alias("_N"),
+    ).where((F.col("_P") > 0) & (F.col("_N") > 0))
+    top = F.col("_top") & (F.col("_place") == 1)
+    kept = g.join(buckets, [*by, "_bucket"]).where(top | F.coalesce("_turn", "_last_turn"))
+    # The highest score is a point even where it doesn't turn; then it moves all others up by one.
+    moved = F.when(top | F.col("_top_turn"), 1).otherwise(2)
     points = kept.select(
         *by,
-        (F.col("point") + 1).cast("int").alias("point"),
+        (F.col("_turns_above") + F.col("_turns") + moved).cast("int").alias("point"),
         F.col(score).cast("double").alias("threshold"),
-        (F.col("fp") / F.col("_N")).alias("fpr"),
-        (F.col("tp") / F.col("_P")).alias("tpr"),
-    )
-    origin = totals.select(
-        *by, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
+        ((F.col("_fp_above") + F.col("_fp")) / F.col("_N")).alias("fpr"),
+        ((F.col("_tp_above") + F.col("_tp")) / F.col("_P")).alias("tpr"),
     )
-    return origin.unionByName(points)
+    none = F.struct(F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    point = F.struct("point", "threshold", "fpr", "tpr")
+    both = F.when(F.col("point") == 1, F.array(none, point)).otherwise(F.array(point))
+    return points.select(*by, F.explode(both).alias("_point")).select(*by, "_point.*")
 
 
 def curve_area(scored: DataFrame, by: Sequence[str], score: str = "p", y: str = "y") -> DataFrame:

@@ -29,6 +29,38 @@ def scored(spark, rows):
     return spark.createDataFrame(rows, "row_id long, model string, p double, y int")
 
 
+def _curve(scores):
+    """The points of one model as the definition has them."""
+    groups = {}
+    for p, y in scores:
+        groups.setdefault(p, [0, 0])[1 - y] += 1
+    steps = sorted(groups.items(), reverse=True)
+    total = [sum(n[k] for n in groups.values()) for k in (0, 1)]
+    if not all(total):
+        return []
+    points, tp, fp = [(0, None, 0.0, 0.0)], 0, 0
+    for i, (p, (pos, neg)) in enumerate(steps):
+        tp, fp = tp + pos, fp + neg
+        if i in (0, len(steps) - 1) or [pos, neg] != steps[i + 1][1]:
+            points.append((len(points), p, fp / total[1], tp / total[0]))
+    return points
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_roc_points(scored, rows):
+    got = M.roc_curve(scored, ["model"])
+    for model in "abcd":
+        points = sorted(tuple(r)[1:] for r in got.where(f"model = '{model}'").collect())
+        assert points == _curve([(p, y) for _, m, p, y in rows if m == model])
+
+
+def test_curve_counts_scores_in_one_pass(scored):
+    assert _shuffles(M.roc_curve(scored, ["model"])) <= 6
+
+
 def test_gains_over_the_rows_that_both_scored(scored, rows):
     of = {}
     for i, m, p, y in rows:
