@@ -36,19 +36,32 @@ def score_groups(scored: DataFrame, by: Sequence[str], score: str = "p", y: str
     )
 
 
-def roc_auc(scored: DataFrame, by: Sequence[str], score: str = "p", y: str = "y") -> DataFrame:
-    """(by..., auc, positives, negatives); auc is null when a class is absent."""
-    by = list(by)
-    g = score_groups(scored, by, score, y)
-    g = running_sum(g, by, score_bucket(score, _NB), [score], weight=F.col("neg"), out="neg_below")
-    agg = g.groupBy(*by).agg(
-        F.sum(F.col("pos").cast("double") * (F.col("neg_below").cast("double") + F.col("neg") / 2.0)).alias("_num"),
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
+def _auc_sums(scored: DataFrame, by: list[str], score: str, y: str, buckets: int, **sums: Column) -> DataFrame:
+    """(by..., auc, positives, negatives, sums...); ``sums`` are added over distinct scores with their counts ``pos`` and ``neg``.
+
+    Each bucket of scores counts the negatives below its own positives; those of
+    lower buckets are added to the bucket as a whole, so no score is looked up again.
+    """
+    g = score_groups(scored, by, score, y).withColumn("_bucket", score_bucket(score, buckets))
+    within = Window.partitionBy(*by, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    g = g.withColumn("_below", F.coalesce(F.sum("neg").over(within), F.lit(0)))
+    part = g.groupBy(*by, "_bucket").agg(
+        F.sum(F.col("pos").cast("double") * (F.col("_below").cast("double") + F.col("neg") / 2.0)).alias("_num"),
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), *[c.alias(name) for name, c in sums.items()],
+    )
+    lower = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    part = part.withColumn("_below", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
+    total = part.groupBy(*by).agg(
+        F.sum(F.col("_num") + F.col("pos").cast("double") * F.col("_below").cast("double")).alias("_num"),
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), *[F.sum(name).alias(name) for name in sums],
     )
     denom = F.col("positives").cast("double") * F.col("negatives").cast("double")
-    auc = F.when(denom > 0, F.col("_num") / denom)
-    return agg.select(*by, auc.alias("auc"), "positives", "negatives")
+    return total.select(*by, F.when(denom > 0, F.col("_num") / denom).alias("auc"), "positives", "negatives", *sums)
+
+
+def roc_auc(scored: DataFrame, by: Sequence[str], score: str = "p", y: str = "y") -> DataFrame:
+    """(by..., auc, positives, negatives); auc is null when a class is absent."""
+    return _auc_sums(scored, list(by), score, y, _NB)
 
 
 def log_loss(scored: DataFrame, by: Sequence[str], score: str = "p", y: str = "y", eps: float = LOGLOSS_EPS) -> DataFrame:
@@ -117,11 +130,21 @@ def curve_area(scored: DataFrame, by: Sequence[str], score: str = "p", y: str =
     return agg.select(*by, F.when(denom > 0, F.col("_a") / denom).alias("area"))
 
 
-def auc_logloss(scored: DataFrame, by: Sequence[str], score: str = "p", y: str = "y") -> DataFrame:
+def auc_logloss(scored: DataFrame, by: Sequence[str], score: str = "p", y: str = "y", buckets: int = _NB) -> DataFrame:
     """(by..., auc, logloss, rows)."""
-    a = roc_auc(scored, by, score, y).select(*by, "auc")
-    l = log_loss(scored, by, score, y)
-    return l.join(a, list(by), "left").select(*by, "auc", "logloss", "rows")
+    return quality(scored, by, score, y, buckets).select(*by, "auc", "logloss", "rows")
+
+
+def quality(scored: DataFrame, by: Sequence[str], score: str = "p", y: str = "y", buckets: int = _NB) -> DataFrame:
+    """(by..., rows, click_rate, mean_p, auc, logloss), all from one count of labels for each distinct score.
+
+    With one bucket, rows that are already dealt by columns of ``by`` are not shuffled again.
+    """
+    q = F.least(F.greatest(F.col(score), F.lit(LOGLOSS_EPS)), F.lit(1 - LOGLOSS_EPS))
+    loss = -(F.col("pos") * F.log(q) + F.col("neg") * F.log(1 - q))
+    s = _auc_sums(scored, list(by), score, y, buckets, _loss=F.sum(loss), _p=F.sum(F.col(score) * (F.col("pos") + F.col("neg"))))
+    rows = F.col("positives") + F.col("negatives")
+    return s.select(*by, rows.alias("rows"), (F.col("positives") / rows).alias("click_rate"), (F.col("_p") / rows).alias("mean_p"), "auc", (F.col("_loss") / rows).alias("logloss"))
 
 
 def approx_roc_auc(scored: DataFrame, by: Sequence[str], score: str = "p", y: str = "y", n_bins: int = 1 << 20) -> DataFrame:

@@ -61,6 +61,10 @@ def test_curve_counts_scores_in_one_pass(scored):
     assert _shuffles(M.roc_curve(scored, ["model"])) <= 6
 
 
+def test_quality_counts_scores_once(scored):
+    assert _shuffles(M.auc_logloss(scored, ["model"])) <= 3
+
+
 def test_gains_over_the_rows_that_both_scored(scored, rows):
     of = {}
     for i, m, p, y in rows:
