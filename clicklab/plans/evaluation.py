@@ -79,15 +79,25 @@ def calibration_report(spark: SparkSession, data_dir: str, bands: int = 10) -> D
     )
 
 
-def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's quality within every value of every sparse field, over its test scores; null is a value too."""
+def segment_report(spark: SparkSession, data_dir: str, frequent: int = 500_000) -> DataFrame:
+    """Each model's quality within every value of every sparse field, over its test scores; null is a value too.
+
+    A row's scores travel together, once for each field, to where its value is
+    judged. Values on more than ``frequent`` rows are judged by buckets of scores.
+    """
     named = [F.concat(F.lit("="), c).alias(c) for c in SPARSE]  # '=' before a value, so that null can be '' and still join
     values = impressions(spark, data_dir).select(F.col("imp_id").alias("row_id"), *[F.coalesce(v, F.lit("")).alias(c) for v, c in zip(named, SPARSE)])
-    rows = to_long(_scored(spark, data_dir).join(values, "row_id"), ["model", "p", "y"], SPARSE, feature="field")
-    by = ["model", "field", "value"]
-    rates = rows.groupBy(*by).agg(F.avg("y").alias("click_rate"), F.avg("p").alias("mean_p"))
+    scores = _scored(spark, data_dir).groupBy("row_id", "y").agg(F.collect_list(F.struct("model", "p")).alias("scores"))
+    cells = to_long(scores.join(values, "row_id"), ["y", "scores"], SPARSE, feature="field")
+    cell = ["field", "value"]
+    common = F.broadcast(cells.groupBy(*cell).count().where(F.col("count") > frequent).select(*cell))
+    each = lambda rows: rows.select(*cell, "y", F.explode("scores").alias("s")).select("s.model", *cell, "y", "s.p")
+    parts = 1 + read_table(spark, data_dir, "predictions").count() * len(SPARSE) // 1_000_000  # rows that a task sorts, whatever the table's size
+    rare = each(cells.join(common, cell, "left_anti").repartition(parts, *cell))
+    by = ["model", *cell]
+    found = M.quality(rare, by, buckets=1).unionByName(M.quality(each(cells.join(common, cell, "left_semi")), by))
     value = F.when(F.col("value") != "", F.substring("value", 2, 2**31 - 1)).alias("value")
-    return M.auc_logloss(rows, by).join(rates, by).select("model", "field", value, "rows", "click_rate", "mean_p", "auc", "logloss")
+    return found.select("model", "field", value, "rows", "click_rate", "mean_p", "auc", "logloss")
 
 
 def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:

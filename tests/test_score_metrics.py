@@ -8,6 +8,8 @@ import random
 import pytest
 
 from clicklab.operators import metrics as M
+from clicklab.plans import evaluation
+from tests.sqlcheck import run_sql, same_rows
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +91,14 @@ def test_gains_over_the_rows_that_both_scored(scored, rows):
 def test_gains_move_rows_not_pairs(scored):
     plan = M.auc_gains(scored)._jdf.queryExecution().executedPlan().toString()
     assert not any("model_a" in line and "row_id" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
+@pytest.mark.parametrize("frequent", [0, 3])
+def test_frequent_values_are_judged_like_others(spark, small, frequent):
+    got = evaluation.segment_report(spark, small, frequent).toPandas()
+    same_rows(got, run_sql(small, evaluation.SEGMENT_REPORT_SQL), ["model", "field", "value"])
+
+
+def test_rare_values_are_dealt_once(spark, small):
+    plan = evaluation.segment_report(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert sum("REPARTITION_BY_NUM" in line for line in plan.splitlines()) == 1
