@@ -164,6 +164,13 @@ def test_pieces_round_trip(docs):
     assert sorted((str(r.doc_id), r.text) for r in got) == sorted((str(i), t or "") for i, t in _texts())
 
 
+def test_words_are_found_and_shuffled_once(docs):
+    coded = pieces.encode(docs, MODEL, block_bytes=5000)
+    coded.collect()
+    final = coded._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("_words(") == 1
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x/", "block"), ("a.org", "/x/y", "allow")], "host string, path string, verdict string")
     urls = ["http://a.org/x/1", "http://B.A.org/x/y/z?q", "http://ba.org/x/1", "https://a.org", "http://a.org/x", None, "a.org/x/", "http://a.com/x/", "http://a.org/x/1"]
